@@ -26,7 +26,7 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits)
+        return float(f"{v:.{digits}g}") if v else 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tolist"):
@@ -36,18 +36,18 @@ def _norm(v, digits):
     return v
 
 
-def rows_of_spark(df, columns, digits=9):
+def rows_of_spark(df, columns, digits=10):
     return Counter(tuple(_norm(r[c], digits) for c in columns) for r in df.collect())
 
 
-def rows_of_duck(con, sql, columns, digits=9):
+def rows_of_duck(con, sql, columns, digits=10):
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     idx = [names.index(c) for c in columns]
     return Counter(tuple(_norm(row[i], digits) for i in idx) for row in cur.fetchall())
 
 
-def assert_same(df, con, sql, columns=None, digits=9):
+def assert_same(df, con, sql, columns=None, digits=10):
     columns = list(columns or df.columns)
     got = rows_of_spark(df, columns, digits)
     want = rows_of_duck(con, sql, columns, digits)
