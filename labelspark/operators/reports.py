@@ -189,7 +189,7 @@ def pending(work_list: DataFrame, words: DataFrame) -> DataFrame:
             .agg(F.min("catalognumber").alias("catalognumber"), F.min("url").alias("url")))
 
 
-def approx_vocabulary(words: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_vocabulary(words: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimates of distinct word texts and of specimens with words."""
     return stored_words(words).agg(
         F.approx_count_distinct("text", rsd).cast("double").alias("n_texts"),

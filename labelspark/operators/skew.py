@@ -49,4 +49,6 @@ def salted_join(large: DataFrame, small: DataFrame, on: Sequence[str],
            .withColumn(SALT, F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
                                        .otherwise(F.array(F.lit(0)))))
            .drop("_hot"))
-    return big.join(rep, on + [SALT], how).drop(SALT)
+    # The small side is hashed per partition and the large side streams through;
+    # the large side is never broadcast, whatever its estimated size.
+    return big.join(rep.hint("shuffle_hash"), on + [SALT], how).drop(SALT)

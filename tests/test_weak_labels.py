@@ -21,3 +21,27 @@ def test_matches_reference_sql(spark, request, which, name, query, sql):
     root = request.getfixturevalue(which)
     n = assert_same(query(spark, root), duck(root), sql)
     assert n > 0
+
+
+def test_salted_joins_give_the_same_rows(spark, odd):
+    """Thresholds low enough that every specimen counts as heavy and is salted."""
+    from tests.oracle import rows_of_spark
+    plain = wl.WeakLabelJob(spark, odd)
+    salted = wl.WeakLabelJob(spark, odd, salts=7, share=0.0, min_rows=1)
+    cols = list(wl.TRAINING_COLUMNS)
+    assert rows_of_spark(salted.training, cols) == rows_of_spark(plain.training, cols)
+    cols = list(wl.CONTAINMENT_COLUMNS)
+    assert rows_of_spark(salted.matches, cols) == rows_of_spark(plain.matches, cols)
+
+
+def test_salted_join_spreads_a_heavy_key(spark):
+    from pyspark.sql import functions as F
+    from labelspark.operators.skew import salted_join
+    big = spark.range(0, 5000).select(F.col("id"), F.when(F.col("id") < 4000, F.lit("hot"))
+                                      .otherwise(F.concat(F.lit("k"), (F.col("id") % 50).cast("string")))
+                                      .alias("occid"))
+    small = spark.createDataFrame([("hot", 1), ("hot", 2), ("k3", 3)], "occid string, v int")
+    joined = salted_join(big, small, ["occid"], salts=16, share=0.1, min_rows=10, spread_by=["id"])
+    assert joined.count() == 4000 * 2 + 20
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
