@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The four numbers after "bbox " in a title, wherever it stands in the title.
-BBOX_PATTERN = r"bbox\s+(-?[0-9]+(?:\.[0-9]+)?)\s+(-?[0-9]+(?:\.[0-9]+)?)\s+(-?[0-9]+(?:\.[0-9]+)?)\s+(-?[0-9]+(?:\.[0-9]+)?)"
+NUMBER = r"(-?[0-9]+(?:\.[0-9]+)?)"
+BBOX_PATTERN = r"bbox\s+" + r"\s+".join([NUMBER] * 4)
 
 
 def bbox_columns(title: Column, prefix: str = "") -> list[Column]:

@@ -39,7 +39,7 @@ def join_records(words: DataFrame, work_list: DataFrame,
                  field_columns: Mapping[str, str] | None = None,
                  carry: Sequence[str] = CARRIED_COLUMNS,
                  salts: int = 64, share: float = 0.01,
-                 min_rows: int = 1_000_000) -> DataFrame:
+                 min_rows: int = 1_000_000, total: int | None = None) -> DataFrame:
     """Pair every word longer than one UTF-8 byte with each work-list row of its specimen.
 
     The upper-cased field values are computed once per work-list row, before
@@ -55,7 +55,7 @@ def join_records(words: DataFrame, work_list: DataFrame,
          .select("id", "occid", "text", *carry)
          .withColumn("_needle", strip_spaces(F.upper(F.col("text")))))
     return salted_join(w, wl, ["occid"], salts=salts, share=share,
-                       min_rows=min_rows, spread_by=["id"])
+                       min_rows=min_rows, spread_by=["id"], total=total)
 
 
 def match_fields(pairs: DataFrame, fields: Sequence[str] = LABEL_FIELDS,

@@ -53,7 +53,8 @@ def text_extent(words: DataFrame, margin: float = 10, min_size: int = 100) -> Da
 
 
 def scale_to_extent(labelled: DataFrame, extents: DataFrame, salts: int = 64,
-                    share: float = 0.01, min_rows: int = 1_000_000) -> DataFrame:
+                    share: float = 0.01, min_rows: int = 1_000_000,
+                    total: int | None = None) -> DataFrame:
     """Scaled origins of labelled words strictly past their specimen's minima.
 
     ``labelled`` carries the word boxes.  ``(origin - min origin) /
@@ -61,7 +62,8 @@ def scale_to_extent(labelled: DataFrame, extents: DataFrame, salts: int = 64,
     Identical output rows are kept once.
     """
     joined = salted_join(labelled.filter(F.col("label").isNotNull()), extents, ["occid"],
-                         salts=salts, share=share, min_rows=min_rows, spread_by=["id"])
+                         salts=salts, share=share, min_rows=min_rows, spread_by=["id"],
+                         total=total)
     cond = F.lit(True)
     for lvl in LEVELS:
         cond = (cond & (F.col(f"{lvl}_x0") > F.col(f"min_{lvl}_x0"))

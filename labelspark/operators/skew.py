@@ -21,9 +21,15 @@ SALT = "_salt"
 
 
 def heavy_keys(df: DataFrame, keys: Sequence[str], share: float = 0.01,
-               min_rows: int = 1_000_000) -> DataFrame:
-    """Keys holding at least ``share`` of the rows and at least ``min_rows`` rows."""
-    total = df.count()
+               min_rows: int = 1_000_000, total: int | None = None) -> DataFrame:
+    """Keys holding at least ``share`` of ``total`` rows and at least ``min_rows`` rows.
+
+    ``total`` defaults to ``df.count()``; a caller that knows an upper bound
+    cheaply (such as the row count of the scanned table, read from Parquet
+    footers) passes it instead.  With ``total`` at least the number of rows,
+    at most ``1 / share`` keys qualify.
+    """
+    total = df.count() if total is None else total
     threshold = max(int(total * share), min_rows, 1)
     return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
             .filter(F.col("_n") >= threshold).select(*keys))
@@ -31,7 +37,8 @@ def heavy_keys(df: DataFrame, keys: Sequence[str], share: float = 0.01,
 
 def salted_join(large: DataFrame, small: DataFrame, on: Sequence[str],
                 how: str = "inner", salts: int = 64, share: float = 0.01,
-                min_rows: int = 1_000_000, spread_by: Sequence[str] | None = None) -> DataFrame:
+                min_rows: int = 1_000_000, spread_by: Sequence[str] | None = None,
+                total: int | None = None) -> DataFrame:
     """Equi-join ``large`` with ``small`` on ``on``, salting heavy keys.
 
     ``how`` is ``inner`` or ``left`` (``large`` on the left).  Rows of a heavy
@@ -39,7 +46,7 @@ def salted_join(large: DataFrame, small: DataFrame, on: Sequence[str],
     all columns of ``large`` and must make the bucket deterministic.
     """
     on = list(on)
-    hot = F.broadcast(heavy_keys(large, on, share, min_rows).withColumn("_hot", F.lit(True)))
+    hot = F.broadcast(heavy_keys(large, on, share, min_rows, total).withColumn("_hot", F.lit(True)))
     spread = [F.col(c) for c in (spread_by or large.columns)]
     big = (large.join(hot, on, "left")
            .withColumn(SALT, F.when(F.col("_hot"), F.pmod(F.xxhash64(*spread), F.lit(salts)))

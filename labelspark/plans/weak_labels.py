@@ -45,6 +45,12 @@ class WeakLabelJob:
     def words(self) -> DataFrame:
         return read_table(self.spark, self.root, "hocr_results")
 
+    @cached_property
+    def n_words(self) -> int:
+        """Rows of the word table, from Parquet footers; bounds every stage's row count
+        for heavy-key detection."""
+        return self.words.count()
+
     @cached_property
     def work_list(self) -> DataFrame:
         return work_list_from_staging(read_table(self.spark, self.root, "occurrence_staging"),
@@ -53,7 +59,8 @@ class WeakLabelJob:
     @cached_property
     def matches(self) -> DataFrame:
         df = labeling.field_containment(self.words, self.work_list,
-                                        carry=labeling.CARRIED_COLUMNS, **self.join_opts)
+                                        carry=labeling.CARRIED_COLUMNS, total=self.n_words,
+                                        **self.join_opts)
         return self.stages.write(df, "field_matches")
 
     @cached_property
@@ -67,7 +74,8 @@ class WeakLabelJob:
 
     @cached_property
     def layout_input(self) -> DataFrame:
-        df = layout.scale_to_extent(self.labels, self.extents, **self.join_opts)
+        df = layout.scale_to_extent(self.labels, self.extents, total=self.labels.count(),
+                                    **self.join_opts)
         return self.stages.write(df, "layout_input")
 
     @cached_property

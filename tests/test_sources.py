@@ -1,4 +1,3 @@
-import os
 
 from labelspark.functions.geometry import with_bbox
 from labelspark.operators import records
