@@ -6,8 +6,8 @@ specimen holds a third of the words, that task does a third of the work.
 aggregation runs map-side, so the count itself is not skewed), spreads the
 rows of heavy keys over ``salts`` buckets on the large side, and repeats the
 matching rows of the small side once per bucket.  Light keys join as usual.
-The heavy-key list holds at most ``1 / share`` keys, so broadcasting it has a
-proven size bound.
+The heavy-key list holds at most ``1 / share`` keys, so collecting it to the
+driver has a proven size bound.
 """
 
 from __future__ import annotations
@@ -41,21 +41,24 @@ def salted_join(large: DataFrame, small: DataFrame, on: Sequence[str],
                 total: int | None = None) -> DataFrame:
     """Equi-join ``large`` with ``small`` on ``on``, salting heavy keys.
 
-    ``how`` is ``inner`` or ``left`` (``large`` on the left).  Rows of a heavy
-    key go to bucket ``hash(spread_by) mod salts``; ``spread_by`` defaults to
-    all columns of ``large`` and must make the bucket deterministic.
+    ``how`` is ``inner`` or ``left`` (``large`` on the left).  The heavy-key
+    list (at most ``1 / share`` keys) is collected and used as a literal set:
+    rows of a heavy key go to bucket ``hash(spread_by) mod salts`` on the
+    large side, and the small side's rows of that key are repeated once per
+    bucket.  With no heavy key this is a plain join.  ``spread_by`` defaults
+    to all columns of ``large`` and must make the bucket deterministic.
     """
     on = list(on)
-    hot = F.broadcast(heavy_keys(large, on, share, min_rows, total).withColumn("_hot", F.lit(True)))
-    spread = [F.col(c) for c in (spread_by or large.columns)]
-    big = (large.join(hot, on, "left")
-           .withColumn(SALT, F.when(F.col("_hot"), F.pmod(F.xxhash64(*spread), F.lit(salts)))
-                       .otherwise(F.lit(0)).cast("int"))
-           .drop("_hot"))
-    rep = (small.join(hot, on, "left")
-           .withColumn(SALT, F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                       .otherwise(F.array(F.lit(0)))))
-           .drop("_hot"))
+    hot = [tuple(r) for r in heavy_keys(large, on, share, min_rows, total).collect()]
     # The small side is hashed per partition and the large side streams through;
     # the large side is never broadcast, whatever its estimated size.
+    if not hot:
+        return large.join(small.hint("shuffle_hash"), on, how)
+    key = F.struct(*[F.col(c) for c in on])
+    is_hot = key.isin(*[F.struct(*[F.lit(v).alias(c) for v, c in zip(k, on)]) for k in hot])
+    spread = [F.col(c) for c in (spread_by or large.columns)]
+    big = large.withColumn(SALT, F.when(is_hot, F.pmod(F.xxhash64(*spread), F.lit(salts)))
+                           .otherwise(F.lit(0)).cast("int"))
+    rep = small.withColumn(SALT, F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1)))
+                                           .otherwise(F.array(F.lit(0)))))
     return big.join(rep.hint("shuffle_hash"), on + [SALT], how).drop(SALT)
