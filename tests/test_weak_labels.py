@@ -45,3 +45,20 @@ def test_salted_join_spreads_a_heavy_key(spark):
     assert joined.count() == 4000 * 2 + 20
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_labelling_plans_stay_in_the_jvm(spark, sf0001):
+    """No Python evaluation, Cartesian product or nested-loop join in labelling and layout."""
+    from labelspark.operators import labeling, layout
+    job = wl.WeakLabelJob(spark, sf0001)
+    plans = [
+        labeling.field_containment(job.words, job.work_list, carry=labeling.CARRIED_COLUMNS),
+        labeling.exclusive_label(job.matches, keep=labeling.CARRIED_COLUMNS),
+        layout.text_extent(job.words),
+        layout.scale_to_extent(job.labels, job.extents),
+        layout.training_rows(job.layout_input),
+    ]
+    for df in plans:
+        text = df._jdf.queryExecution().executedPlan().toString()
+        for node in ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert node not in text, text
