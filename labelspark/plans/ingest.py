@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labelspark.operators import ingest as ops
 from labelspark.operators.images import file_name
@@ -11,8 +12,6 @@ from labelspark.session import run_dir
 from labelspark.sources.tables import read_table, table_path
 from labelspark.sources.word_store import WordStore
 
-from pyspark.sql import functions as F
-
 
 class SimulatedStop(RuntimeError):
     """Raised to stop an ingest run between writing a batch and committing it."""
@@ -23,7 +22,8 @@ def new_store(spark: SparkSession, root: str, job: str) -> WordStore:
     return WordStore(spark, table_path(root, "hocr_results"), run_dir(spark, job))
 
 
-def _work_list(spark, root):
+def work_list(spark: SparkSession, root: str) -> DataFrame:
+    """The OCR work list built from the staging tables under ``root``."""
     return work_list_from_staging(read_table(spark, root, "occurrence_staging"),
                                   read_table(spark, root, "image_staging"))
 
@@ -31,13 +31,13 @@ def _work_list(spark, root):
 def ocr_ingest_batch(spark: SparkSession, root: str) -> DataFrame:
     """Ingest every pending specimen's OCR document; returns the status ledger."""
     store = new_store(spark, root, "ocr-ingest")
-    return ops.ingest(_work_list(spark, root), read_table(spark, root, "hocr_docs"), store)
+    return ops.ingest(work_list(spark, root), read_table(spark, root, "hocr_docs"), store)
 
 
 def ocr_ingest_restart(spark: SparkSession, root: str) -> DataFrame:
     """Ingest stopped after its first committed batch and started again; returns the ledger."""
     store = new_store(spark, root, "ocr-ingest-restart")
-    work, docs = _work_list(spark, root), read_table(spark, root, "hocr_docs")
+    work, docs = work_list(spark, root), read_table(spark, root, "hocr_docs")
 
     def stop_at_second(batch: int) -> None:
         if batch == 1:
