@@ -45,17 +45,30 @@ def earliest_documents(docs: DataFrame) -> DataFrame:
             .agg(F.min_by("path", F.struct("modified", "path")).alias("path")))
 
 
+def _with_nulls(df: DataFrame, like: DataFrame) -> DataFrame:
+    """``df`` with every column of ``like`` it lacks added as NULL."""
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema.fields
+               if f.name not in df.columns]
+    return df.select("*", *missing)
+
+
 def documents_as_recogniser(specimens: DataFrame, docs: DataFrame) -> DataFrame:
     """Parsed words of each specimen's document (see ``hocr.parse_documents``).
 
     Returns ``specimens`` joined with their document path and the parsed
     rows: one row per word, one row with ``reason`` for a failed document, a
     row with NULL ``word_pos`` for an empty page or a missing document.
+    Specimens without a URL or without a document skip the joins (their keys
+    are NULL and would all meet in one partition).
     """
-    chosen = specimens.join(earliest_documents(docs), "stem", "left")
-    needed = docs.join(chosen.select("path").distinct(), "path", "left_semi")
+    has_stem = specimens.filter(F.col("stem").isNotNull())
+    chosen = has_stem.join(earliest_documents(docs), "stem", "left")
+    chosen = chosen.unionByName(_with_nulls(specimens.filter(F.col("stem").isNull()), chosen))
+    with_doc = chosen.filter(F.col("path").isNotNull())
+    needed = docs.join(with_doc.select("path").distinct(), "path", "left_semi")
     parsed = hocr.parse_documents(needed)
-    return chosen.join(parsed, "path", "left")
+    recognised = with_doc.join(parsed, "path", "left")
+    return recognised.unionByName(_with_nulls(chosen.filter(F.col("path").isNull()), recognised))
 
 
 def outcomes(recognised: DataFrame) -> DataFrame:

@@ -38,8 +38,7 @@ def join_records(words: DataFrame, work_list: DataFrame,
                  fields: Sequence[str] = LABEL_FIELDS,
                  field_columns: Mapping[str, str] | None = None,
                  carry: Sequence[str] = CARRIED_COLUMNS,
-                 salts: int = 64, share: float = 0.01,
-                 min_rows: int = 1_000_000, total: int | None = None) -> DataFrame:
+                 rows_per_task: int = 1_000_000, max_salts: int = 4096) -> DataFrame:
     """Pair every word longer than one UTF-8 byte with each work-list row of its specimen.
 
     The upper-cased field values are computed once per work-list row, before
@@ -54,8 +53,8 @@ def join_records(words: DataFrame, work_list: DataFrame,
     w = (words.filter(byte_length(F.col("text")) > 1)
          .select("id", "occid", "text", *carry)
          .withColumn("_needle", strip_spaces(F.upper(F.col("text")))))
-    return salted_join(w, wl, ["occid"], salts=salts, share=share,
-                       min_rows=min_rows, spread_by=["id"], total=total)
+    return salted_join(w, wl, "occid", rows_per_task=rows_per_task, max_salts=max_salts,
+                       spread_by=["id"])
 
 
 def match_fields(pairs: DataFrame, fields: Sequence[str] = LABEL_FIELDS,

@@ -52,18 +52,16 @@ def text_extent(words: DataFrame, margin: float = 10, min_size: int = 100) -> Da
     return inside_margins(words, margin, min_size).groupBy("occid").agg(*aggs)
 
 
-def scale_to_extent(labelled: DataFrame, extents: DataFrame, salts: int = 64,
-                    share: float = 0.01, min_rows: int = 1_000_000,
-                    total: int | None = None) -> DataFrame:
+def scale_to_extent(labelled: DataFrame, extents: DataFrame, rows_per_task: int = 1_000_000,
+                    max_salts: int = 4096) -> DataFrame:
     """Scaled origins of labelled words strictly past their specimen's minima.
 
     ``labelled`` carries the word boxes.  ``(origin - min origin) /
     (max far edge - min origin)``, NULL for a zero divisor; values may exceed 1.
     Identical output rows are kept once.
     """
-    joined = salted_join(labelled.filter(F.col("label").isNotNull()), extents, ["occid"],
-                         salts=salts, share=share, min_rows=min_rows, spread_by=["id"],
-                         total=total)
+    joined = salted_join(labelled.filter(F.col("label").isNotNull()), extents, "occid",
+                         rows_per_task=rows_per_task, max_salts=max_salts, spread_by=["id"])
     cond = F.lit(True)
     for lvl in LEVELS:
         cond = (cond & (F.col(f"{lvl}_x0") > F.col(f"min_{lvl}_x0"))

@@ -19,6 +19,16 @@ from labelspark.sources.tables import CLASSIFIER_FIELDS, RECORD_FIELDS, variant_
 EXCLUDED_STATUS = "unprocessed"
 
 
+def occurrence_columns() -> list:
+    """Columns of the specimen table, as expressions over the staging export."""
+    cols = [F.col("id_biodiversity_work").cast("string").alias("occid"),
+            F.col("specimen_id_wk").alias("catalognumber"),
+            F.col("processingstatus")]
+    cols += [F.col(c) for f in RECORD_FIELDS for c in variant_columns(f)]
+    cols += [F.col(c) for c in CLASSIFIER_FIELDS]
+    return cols
+
+
 def load_occurrences(staging: DataFrame) -> DataFrame:
     """Specimen table from the staging export, one row per staging row.
 
@@ -26,12 +36,7 @@ def load_occurrences(staging: DataFrame) -> DataFrame:
     catalogue number.  All 64 field variants, the processing status and the
     classifier proposals are kept.
     """
-    cols = [F.col("id_biodiversity_work").cast("string").alias("occid"),
-            F.col("specimen_id_wk").alias("catalognumber"),
-            F.col("processingstatus")]
-    cols += [F.col(c) for f in RECORD_FIELDS for c in variant_columns(f)]
-    cols += [F.col(c) for c in CLASSIFIER_FIELDS]
-    return staging.select(*cols)
+    return staging.select(*occurrence_columns())
 
 
 def image_url_per_specimen(image_staging: DataFrame) -> DataFrame:
@@ -112,11 +117,8 @@ def work_list_from_staging(occurrence_staging: DataFrame,
     links does not skew it.
     """
     links = (image_staging.groupBy("id_biodiversity_work")
-             .agg(F.min("source_bkp").alias("url"), F.count(F.lit(1)).alias("_links"))
-             .select(F.col("id_biodiversity_work").cast("string").alias("occid"),
-                     "url", "_links"))
-    return (eligible(load_occurrences(occurrence_staging))
-            .join(links, "occid")
+             .agg(F.min("source_bkp").alias("url"), F.count(F.lit(1)).alias("_links")))
+    return (eligible(occurrence_staging)
+            .join(links, "id_biodiversity_work")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_links"))))
-            .withColumn("rawstr", F.lit(None).cast("string"))
-            .drop("_links", "_copy"))
+            .select(*occurrence_columns(), "url", F.lit(None).cast("string").alias("rawstr")))

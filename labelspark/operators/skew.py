@@ -1,13 +1,16 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A sort-merge join sends all rows of a key to one task.  When a single
-specimen holds a third of the words, that task does a third of the work.
-``salted_join`` finds the heavy keys with a cheap aggregate (partial
-aggregation runs map-side, so the count itself is not skewed), spreads the
-rows of heavy keys over ``salts`` buckets on the large side, and repeats the
-matching rows of the small side once per bucket.  Light keys join as usual.
-The heavy-key list holds at most ``1 / share`` keys, so collecting it to the
-driver has a proven size bound.
+A sort-merge or hash join sends all rows of a key to one task.  When a
+single specimen holds a third of the words, that task does a third of the
+work.  ``salted_join`` counts rows per key with a cheap aggregate (partial
+aggregation runs map-side, so the count itself is not skewed) and takes the
+keys with more rows than one task should handle, at most ``max_keys`` of the
+heaviest.  Each such key gets ``ceil(rows / rows_per_task)`` buckets (at most
+``max_salts``): its rows on the large side are spread over the buckets by a
+hash, and its rows on the small side are repeated once per bucket.  Light
+keys join as usual.  The heavy-key table has at most ``max_keys`` rows, so
+broadcasting it has a proven size bound; any heavy key beyond the first
+``max_keys`` is left to adaptive execution's skew-join splitting.
 """
 
 from __future__ import annotations
@@ -18,47 +21,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
+SALTS = "_salts"
 
 
-def heavy_keys(df: DataFrame, keys: Sequence[str], share: float = 0.01,
-               min_rows: int = 1_000_000, total: int | None = None) -> DataFrame:
-    """Keys holding at least ``share`` of ``total`` rows and at least ``min_rows`` rows.
-
-    ``total`` defaults to ``df.count()``; a caller that knows an upper bound
-    cheaply (such as the row count of the scanned table, read from Parquet
-    footers) passes it instead.  With ``total`` at least the number of rows,
-    at most ``1 / share`` keys qualify.
-    """
-    total = df.count() if total is None else total
-    threshold = max(int(total * share), min_rows, 1)
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-            .filter(F.col("_n") >= threshold).select(*keys))
+def heavy_keys(df: DataFrame, key: str, rows_per_task: int = 1_000_000,
+               max_keys: int = 10_000, max_salts: int = 4096) -> DataFrame:
+    """Up to ``max_keys`` heaviest keys above ``rows_per_task`` rows, with their bucket count."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return (counts.filter(F.col("_n") > rows_per_task)
+            .orderBy(F.desc("_n")).limit(max_keys)
+            .select(key, F.least(F.ceil(F.col("_n") / rows_per_task), F.lit(max_salts))
+                    .cast("int").alias(SALTS)))
 
 
-def salted_join(large: DataFrame, small: DataFrame, on: Sequence[str],
-                how: str = "inner", salts: int = 64, share: float = 0.01,
-                min_rows: int = 1_000_000, spread_by: Sequence[str] | None = None,
-                total: int | None = None) -> DataFrame:
-    """Equi-join ``large`` with ``small`` on ``on``, salting heavy keys.
+def salted_join(large: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                rows_per_task: int = 1_000_000, max_keys: int = 10_000, max_salts: int = 4096,
+                spread_by: Sequence[str] | None = None) -> DataFrame:
+    """Equi-join ``large`` with ``small`` on ``key``, salting heavy keys.
 
-    ``how`` is ``inner`` or ``left`` (``large`` on the left).  The heavy-key
-    list (at most ``1 / share`` keys) is collected and used as a literal set:
-    rows of a heavy key go to bucket ``hash(spread_by) mod salts`` on the
-    large side, and the small side's rows of that key are repeated once per
-    bucket.  With no heavy key this is a plain join.  ``spread_by`` defaults
-    to all columns of ``large`` and must make the bucket deterministic.
+    ``how`` is ``inner`` or ``left`` (``large`` on the left).  ``spread_by``
+    (default: all columns of ``large``) picks a row's bucket and must make it
+    deterministic, so that a recomputed task gets the same rows.  The small
+    side is hashed per partition and the large side streams through it; the
+    large side is never broadcast, whatever its estimated size.
     """
-    on = list(on)
-    hot = [tuple(r) for r in heavy_keys(large, on, share, min_rows, total).collect()]
-    # The small side is hashed per partition and the large side streams through;
-    # the large side is never broadcast, whatever its estimated size.
-    if not hot:
-        return large.join(small.hint("shuffle_hash"), on, how)
-    key = F.struct(*[F.col(c) for c in on])
-    is_hot = key.isin(*[F.struct(*[F.lit(v).alias(c) for v, c in zip(k, on)]) for k in hot])
+    hot = heavy_keys(large, key, rows_per_task, max_keys, max_salts)
+    if hot.limit(1).count() == 0:
+        return large.join(small.hint("shuffle_hash"), key, how)
+    hot = F.broadcast(hot)
     spread = [F.col(c) for c in (spread_by or large.columns)]
-    big = large.withColumn(SALT, F.when(is_hot, F.pmod(F.xxhash64(*spread), F.lit(salts)))
-                           .otherwise(F.lit(0)).cast("int"))
-    rep = small.withColumn(SALT, F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1)))
-                                           .otherwise(F.array(F.lit(0)))))
-    return big.join(rep.hint("shuffle_hash"), on + [SALT], how).drop(SALT)
+    big = (large.join(hot, key, "left")
+           .withColumn(SALT, F.when(F.col(SALTS).isNotNull(),
+                                    F.pmod(F.xxhash64(*spread), F.col(SALTS)))
+                       .otherwise(F.lit(0)).cast("int"))
+           .drop(SALTS))
+    rep = (small.join(hot, key, "left")
+           .withColumn(SALT, F.explode(F.when(F.col(SALTS).isNotNull(),
+                                              F.sequence(F.lit(0), F.col(SALTS) - 1))
+                                       .otherwise(F.array(F.lit(0)))))
+           .drop(SALTS))
+    return big.join(rep.hint("shuffle_hash"), [key, SALT], how).drop(SALT)

@@ -35,22 +35,16 @@ class WeakLabelJob:
     """One run of the weak-labelling job; each stage is computed and written once."""
 
     def __init__(self, spark: SparkSession, root: str, stages: StageWriter | None = None,
-                 salts: int = 64, share: float = 0.01, min_rows: int = 1_000_000):
+                 rows_per_task: int = 1_000_000, max_salts: int = 4096):
         self.spark = spark
         self.root = root
         self.stages = stages or StageWriter(spark, "weak-labels")
-        self.join_opts = {"salts": salts, "share": share, "min_rows": min_rows}
+        self.join_opts = {"rows_per_task": rows_per_task, "max_salts": max_salts}
 
     @cached_property
     def words(self) -> DataFrame:
         return read_table(self.spark, self.root, "hocr_results")
 
-    @cached_property
-    def n_words(self) -> int:
-        """Rows of the word table, from Parquet footers; bounds every stage's row count
-        for heavy-key detection."""
-        return self.words.count()
-
     @cached_property
     def work_list(self) -> DataFrame:
         return work_list_from_staging(read_table(self.spark, self.root, "occurrence_staging"),
@@ -59,8 +53,7 @@ class WeakLabelJob:
     @cached_property
     def matches(self) -> DataFrame:
         df = labeling.field_containment(self.words, self.work_list,
-                                        carry=labeling.CARRIED_COLUMNS, total=self.n_words,
-                                        **self.join_opts)
+                                        carry=labeling.CARRIED_COLUMNS, **self.join_opts)
         return self.stages.write(df, "field_matches")
 
     @cached_property
@@ -74,8 +67,7 @@ class WeakLabelJob:
 
     @cached_property
     def layout_input(self) -> DataFrame:
-        df = layout.scale_to_extent(self.labels, self.extents, total=self.labels.count(),
-                                    **self.join_opts)
+        df = layout.scale_to_extent(self.labels, self.extents, **self.join_opts)
         return self.stages.write(df, "layout_input")
 
     @cached_property

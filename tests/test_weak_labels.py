@@ -24,10 +24,10 @@ def test_matches_reference_sql(spark, request, which, name, query, sql):
 
 
 def test_salted_joins_give_the_same_rows(spark, odd):
-    """Thresholds low enough that every specimen counts as heavy and is salted."""
+    """A threshold low enough that every specimen with over 3 rows is heavy and salted."""
     from tests.oracle import rows_of_spark
     plain = wl.WeakLabelJob(spark, odd)
-    salted = wl.WeakLabelJob(spark, odd, salts=7, share=0.0, min_rows=1)
+    salted = wl.WeakLabelJob(spark, odd, rows_per_task=3, max_salts=7)
     cols = list(wl.TRAINING_COLUMNS)
     assert rows_of_spark(salted.training, cols) == rows_of_spark(plain.training, cols)
     cols = list(wl.CONTAINMENT_COLUMNS)
@@ -41,8 +41,10 @@ def test_salted_join_spreads_a_heavy_key(spark):
                                       .otherwise(F.concat(F.lit("k"), (F.col("id") % 50).cast("string")))
                                       .alias("occid"))
     small = spark.createDataFrame([("hot", 1), ("hot", 2), ("k3", 3)], "occid string, v int")
-    joined = salted_join(big, small, ["occid"], salts=16, share=0.1, min_rows=10, spread_by=["id"])
+    joined = salted_join(big, small, "occid", rows_per_task=500, max_salts=16, spread_by=["id"])
     assert joined.count() == 4000 * 2 + 20
+    from labelspark.operators.skew import heavy_keys
+    assert [tuple(r) for r in heavy_keys(big, "occid", 500).collect()] == [("hot", 8)]
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
