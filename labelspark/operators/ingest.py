@@ -66,7 +66,8 @@ def documents_as_recogniser(specimens: DataFrame, docs: DataFrame) -> DataFrame:
     chosen = chosen.unionByName(_with_nulls(specimens.filter(F.col("stem").isNull()), chosen))
     with_doc = chosen.filter(F.col("path").isNotNull())
     needed = docs.join(with_doc.select("path").distinct(), "path", "left_semi")
-    parsed = hocr.parse_documents(needed)
+    cores = max(specimens.sparkSession.sparkContext.defaultParallelism, 1)
+    parsed = hocr.parse_documents(needed, cores)
     recognised = with_doc.join(parsed, "path", "left")
     return recognised.unionByName(_with_nulls(chosen.filter(F.col("path").isNull()), recognised))
 
@@ -86,25 +87,31 @@ def store_rows(recognised: DataFrame, ledger: DataFrame, first_id: int,
                stages: StageWriter) -> DataFrame:
     """Word rows of done specimens and one claim row per failed specimen, with new ids.
 
-    Ids are ``first_id`` plus each row's position in (occid, word_pos)
-    order, so a rerun of the same batch allocates the same ids.
+    Each specimen gets a block of ids as long as its row count (its words,
+    or 1 for a claim), in occid order: a running sum over the ledger, one row
+    per specimen of the batch, so a batch of at most ``batch_rows`` specimens
+    gives a table of that bound, broadcast to the word rows.  A word's id is
+    ``first_id`` + its specimen's block start + its position in the
+    document, so a rerun of the same batch allocates the same ids.
     """
-    done = ledger.filter(F.col("status") == DONE).select("occid")
-    words = (recognised.join(done, "occid", "left_semi")
+    blocks = ledger.select("occid", "status", F.when(F.col("status") == DONE, F.col("n_words"))
+                           .otherwise(F.lit(1)).cast("long").alias("_w"))
+    starts = positions(blocks, ["occid"], name="_start", stages=stages, weight="_w")
+    done = starts.filter(F.col("status") == DONE).select("occid", "_start")
+    words = (recognised.join(F.broadcast(done), "occid")
              .filter(F.col("word_pos").isNotNull() & F.col("reason").isNull())
-             .select("occid", "catalognumber", "filename", F.lit(2).alias("processed"),
-                     "word_pos", "area_id", "line_id", "word_id", "text", *BOX_COLUMNS))
-    claims = (ledger.filter(F.col("status") == FAILED)
-              .select("occid", F.lit(None).cast("string").alias("catalognumber"),
-                      F.lit(None).cast("string").alias("filename"), F.lit(1).alias("processed"),
-                      F.lit(-1).alias("word_pos")))
+             .select((F.lit(first_id) + F.col("_start") + F.col("word_pos")).alias("id"),
+                     "occid", "catalognumber", "filename", F.lit(2).alias("processed"),
+                     "area_id", "line_id", "word_id", "text", *BOX_COLUMNS))
+    claims = (starts.filter(F.col("status") == FAILED)
+              .select((F.lit(first_id) + F.col("_start")).alias("id"), "occid",
+                      F.lit(None).cast("string").alias("catalognumber"),
+                      F.lit(None).cast("string").alias("filename"), F.lit(1).alias("processed")))
     rows = words.unionByName(claims, allowMissingColumns=True)
-    placed = positions(rows, ["occid", "word_pos"], name="_pos", stages=stages)
-    return placed.select(
-        (F.lit(first_id) + F.col("_pos")).alias("id"), "occid", "catalognumber", "filename",
-        F.col("processed").cast("int"), F.lit(None).cast("int").alias("x"),
-        F.lit(None).cast("int").alias("y"), "area_id", "line_id", "word_id", "text",
-        *BOX_COLUMNS).select(*HOCR_RESULTS.fieldNames())
+    return rows.select(
+        "id", "occid", "catalognumber", "filename", F.col("processed").cast("int"),
+        F.lit(None).cast("int").alias("x"), F.lit(None).cast("int").alias("y"),
+        "area_id", "line_id", "word_id", "text", *BOX_COLUMNS).select(*HOCR_RESULTS.fieldNames())
 
 
 def ingest(work_list: DataFrame, docs: DataFrame, store: WordStore,
