@@ -184,8 +184,9 @@ def fetch_images(links: DataFrame, held: DataFrame,
                 except Exception as err:
                     content.append(None)
                     errors.append(f"{type(err).__name__}: {err}")
-            yield pd.DataFrame({"url": pdf["url"], "filename": pdf["filename"],
-                                "content": content, "error": errors})
+            if len(pdf):
+                yield pd.DataFrame({"url": pdf["url"], "filename": pdf["filename"],
+                                    "content": content, "error": errors})
 
     return wanted.select("url", "filename").mapInPandas(run, FETCHED)
 
@@ -226,6 +227,7 @@ def run_ocr(image_files: DataFrame, engine: Callable[[bytes], str] = tesseract_e
                 except Exception as err:
                     docs.append(None)
                     errors.append(f"{type(err).__name__}: {err}")
-            yield pd.DataFrame({"path": pdf["path"], "hocr": docs, "error": errors})
+            if len(pdf):
+                yield pd.DataFrame({"path": pdf["path"], "hocr": docs, "error": errors})
 
     return image_files.select("path", "content").mapInPandas(run, OCR_OUTPUT)
