@@ -31,5 +31,5 @@ def sf0001(data_dir):
 
 @pytest.fixture(scope="session")
 def odd(data_dir):
-    return os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+    """Small copies of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_dir, "odd")
