@@ -172,10 +172,12 @@ def fetch_images(links: DataFrame, held: DataFrame,
     wanted = (links.filter(F.col("url").isNotNull())
               .select("url", F.substring_index(F.col("url"), "/", -1).alias("filename"))
               .distinct()
-              .join(held.select("filename").distinct(), "filename", "left_anti"))
+              .join(held.select("filename").distinct(), "filename", "left_anti")
+              .repartition(4 * links.sparkSession.sparkContext.defaultParallelism))
 
     def run(batches):
-        for pdf in batches:
+        # A few images at a time, so that a task never holds many in memory.
+        for pdf in (b.iloc[i:i + 8] for b in batches for i in range(0, len(b), 8)):
             content, errors = [], []
             for u in pdf["url"]:
                 try:
@@ -185,7 +187,7 @@ def fetch_images(links: DataFrame, held: DataFrame,
                     content.append(None)
                     errors.append(f"{type(err).__name__}: {err}")
             if len(pdf):
-                yield pd.DataFrame({"url": pdf["url"], "filename": pdf["filename"],
+                yield pd.DataFrame({"url": pdf["url"].tolist(), "filename": pdf["filename"].tolist(),
                                     "content": content, "error": errors})
 
     return wanted.select("url", "filename").mapInPandas(run, FETCHED)

@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 from labelspark.operators import ingest as ops
 from labelspark.operators.images import file_name
 from labelspark.operators.records import work_list_from_staging
+from labelspark.operators.reports import pending
 from labelspark.session import run_dir
-from labelspark.sources.tables import read_table, table_path
+from labelspark.sources.stages import StageWriter
+from labelspark.sources.tables import CLASSIFIER_FIELDS, read_table, table_path
 from labelspark.sources.word_store import WordStore
 
 
+WORK_LIST_COLUMNS = (
+    "occid", "catalognumber", "processingstatus", "url", "rawstr", "family_wk", "recordedby_wk",
+    "verbatimeventdate_wk", "recordnumber_wk", "country_wk", "stateprovince_wk", "county_wk",
+    "verbatimlatitude_wk", "verbatimlongitude_wk", "lifestage_wk", *CLASSIFIER_FIELDS)
+
+
 class SimulatedStop(RuntimeError):
     """Raised to stop an ingest run between writing a batch and committing it."""
 
@@ -28,6 +36,11 @@ def work_list(spark: SparkSession, root: str) -> DataFrame:
                                   read_table(spark, root, "image_staging"))
 
 
+def build_ocr_work_list(spark: SparkSession, root: str) -> DataFrame:
+    """Every eligible record paired with every image link of its specimen, as a written table."""
+    return StageWriter(spark, "ocr-work-list").write(work_list(spark, root).select(*WORK_LIST_COLUMNS), "work_list")
+
+
 def ocr_ingest_batch(spark: SparkSession, root: str) -> DataFrame:
     """Ingest every pending specimen's OCR document; returns the status ledger."""
     store = new_store(spark, root, "ocr-ingest")
@@ -51,8 +64,11 @@ def ocr_ingest_restart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fetch_missing_images(spark: SparkSession, root: str) -> DataFrame:
-    """Download linked sheet images not already held; one row per URL with bytes or error."""
-    links = read_table(spark, root, "image_staging").select(F.col("source_bkp").alias("url"))
+    """Download images of specimens without OCR that are not held yet; one row per URL with bytes or error."""
+    waiting = pending(work_list(spark, root), read_table(spark, root, "hocr_results")).select("occid")
+    links = (read_table(spark, root, "image_staging")
+             .select(F.col("id_biodiversity_work").cast("string").alias("occid"), F.col("source_bkp").alias("url"))
+             .join(waiting, "occid", "left_semi").select("url"))
     held = read_table(spark, root, "image_files").select(file_name(F.col("path")).alias("filename"))
     return ops.fetch_images(links, held)
 

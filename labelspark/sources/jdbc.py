@@ -18,7 +18,7 @@ def read_jdbc(spark: SparkSession, url: str, table_or_query: str,
         return spark.read.jdbc(url, table_or_query, properties=props)
     bounds = spark.read.jdbc(
         url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi "
-             f"FROM {table_or_query} t) b", properties=props).first()
+             f"FROM {table_or_query}) b", properties=props).first()
     if bounds is None or bounds.lo is None:
         return spark.read.jdbc(url, table_or_query, properties=props)
     return spark.read.jdbc(url, table_or_query, column=partition_column,

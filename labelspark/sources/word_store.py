@@ -76,9 +76,9 @@ class WordStore:
 
     def next_id(self) -> int:
         """First id above every id in the store."""
-        commits = self.commits()
-        if commits and commits[-1].max_id is not None:
-            return max(c.max_id for c in commits if c.max_id is not None) + 1
+        committed = [c.max_id for c in self.commits() if c.max_id is not None]
+        if committed:
+            return max(committed) + 1  # the first batch with words started above the base table
         top = self.spark.read.schema(HOCR_RESULTS).parquet(self.base).agg(F.max("id")).first()[0]
         return (top or 0) + 1
 

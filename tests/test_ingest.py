@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from labelspark.functions.hocr_parser import HocrError, flatten
 from labelspark.operators import ingest as ops
@@ -9,7 +10,7 @@ from labelspark.operators.records import work_list_from_staging
 from labelspark.plans import ingest
 from labelspark.plans.reports import PENDING_SPECIMENS_SQL
 from labelspark.sources.tables import read_table, table_path
-from labelspark.sources.word_store import WordStore
+from labelspark.sources.word_store import LEDGER, WordStore
 from tests.oracle import duck
 
 
@@ -113,3 +114,29 @@ def test_run_ocr_with_stub_engine(spark):
     got = {r.path: (r.hocr, r.error) for r in ops.run_ocr(files, engine).collect()}
     assert got["file:/i/a.png"] == ("<html>3</html>", None)
     assert got["file:/i/b.png"][0] is None and "empty image" in got["file:/i/b.png"][1]
+
+
+def test_ids_go_on_after_a_batch_of_blank_pages(spark, sf0001):
+    store = _store(spark, sf0001)
+    words = spark.read.parquet(store.base)
+    ledger = spark.createDataFrame([], LEDGER)
+    first = store.next_id()
+    row = words.limit(1)
+    store.write_batch(0, row.withColumn("id", F.lit(first).cast("long")), ledger)
+    store.write_batch(1, row.limit(0), ledger)
+    assert store.next_id() == first + 1
+
+
+def test_work_list_pairs_every_record_with_every_link(spark, sf0001):
+    expected = duck(sf0001).execute("""
+        SELECT count(*) FROM occurrence_staging JOIN image_staging USING (id_biodiversity_work)
+        WHERE processingstatus IS DISTINCT FROM 'unprocessed'""").fetchall()
+    assert [(ingest.build_ocr_work_list(spark, sf0001).count(),)] == expected
+
+
+def test_fetch_reads_file_links(spark, tmp_path):
+    (tmp_path / "a.jpg").write_bytes(b"image")
+    links = spark.createDataFrame([(f"file://{tmp_path}/{n}.jpg",) for n in "abc"], "url string")
+    held = spark.createDataFrame([("c.jpg",)], "filename string")
+    found = {r["filename"]: (r["content"], r["error"] is None) for r in ops.fetch_images(links, held).collect()}
+    assert found == {"a.jpg": (b"image", True), "b.jpg": (None, False)}
