@@ -37,12 +37,3 @@ def normalise_name(c: Column) -> Column:
     stripped of leading and trailing spaces.  Inner runs of spaces stay.
     """
     return F.trim(F.lower(F.regexp_replace(c, r"[^\p{L}\p{N}_]", " ")))
-
-
-def contains_ci(haystack: Column, needle: Column) -> Column:
-    """True when upper(haystack) contains upper(needle) stripped of spaces.
-
-    Upper-casing is full Unicode case mapping (``ß`` becomes ``SS``).  A NULL
-    on either side gives NULL, which callers treat as no match.
-    """
-    return F.instr(F.upper(haystack), strip_spaces(F.upper(needle))) > 0

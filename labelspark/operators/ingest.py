@@ -29,6 +29,7 @@ from labelspark.sources.tables import BOX_COLUMNS, HOCR_RESULTS
 from labelspark.sources.word_store import WordStore
 
 DONE, FAILED = "done", "failed"
+FILES_PER_BUCKET = 32
 
 
 def with_paths(specimens: DataFrame) -> DataFrame:
@@ -52,24 +53,36 @@ def _with_nulls(df: DataFrame, like: DataFrame) -> DataFrame:
     return df.select("*", *missing)
 
 
-def documents_as_recogniser(specimens: DataFrame, docs: DataFrame) -> DataFrame:
-    """Parsed words of each specimen's document (see ``hocr.parse_documents``).
+def with_documents(specimens: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add each specimen's document (``path``, ``hocr``), NULL where it has none.
 
-    Returns ``specimens`` joined with their document path and the parsed
-    rows: one row per word, one row with ``reason`` for a failed document, a
-    row with NULL ``word_pos`` for an empty page or a missing document.
     Specimens without a URL or without a document skip the joins (their keys
     are NULL and would all meet in one partition).
     """
     has_stem = specimens.filter(F.col("stem").isNotNull())
     chosen = has_stem.join(earliest_documents(docs), "stem", "left")
-    chosen = chosen.unionByName(_with_nulls(specimens.filter(F.col("stem").isNull()), chosen))
-    with_doc = chosen.filter(F.col("path").isNotNull())
-    needed = docs.join(with_doc.select("path").distinct(), "path", "left_semi")
+    with_path = chosen.filter(F.col("path").isNotNull())
+    texts = (docs.select("path", "hocr")
+             .join(with_path.select("path").distinct(), "path", "left_semi").dropDuplicates(["path"]))
+    found = with_path.join(texts, "path")
+    return (found.unionByName(_with_nulls(chosen.filter(F.col("path").isNull()), found))
+            .unionByName(_with_nulls(specimens.filter(F.col("stem").isNull()), found)))
+
+
+def documents_as_recogniser(specimens: DataFrame) -> DataFrame:
+    """Parsed words of each specimen's document (see ``hocr.parse_documents``).
+
+    ``specimens`` comes from ``with_documents``.  Returns its rows without the
+    text, joined with the parsed rows: one row per word, one row with
+    ``reason`` for a failed document, a row with NULL ``word_pos`` for an
+    empty page or a missing document.
+    """
+    held = specimens.filter(F.col("path").isNotNull())
     cores = max(specimens.sparkSession.sparkContext.defaultParallelism, 1)
-    parsed = hocr.parse_documents(needed, cores)
-    recognised = with_doc.join(parsed, "path", "left")
-    return recognised.unionByName(_with_nulls(chosen.filter(F.col("path").isNull()), recognised))
+    parsed = hocr.parse_documents(held.select("path", "hocr").dropDuplicates(["path"]), cores)
+    recognised = held.drop("hocr").join(parsed, "path", "left")
+    missing = specimens.filter(F.col("path").isNull()).drop("hocr")
+    return recognised.unionByName(_with_nulls(missing, recognised))
 
 
 def outcomes(recognised: DataFrame) -> DataFrame:
@@ -89,8 +102,7 @@ def store_rows(recognised: DataFrame, ledger: DataFrame, first_id: int,
 
     Each specimen gets a block of ids as long as its row count (its words,
     or 1 for a claim), in occid order: a running sum over the ledger, one row
-    per specimen of the batch, so a batch of at most ``batch_rows`` specimens
-    gives a table of that bound, broadcast to the word rows.  A word's id is
+    per specimen of the batch.  A word's id is
     ``first_id`` + its specimen's block start + its position in the
     document, so a rerun of the same batch allocates the same ids.
     """
@@ -98,7 +110,7 @@ def store_rows(recognised: DataFrame, ledger: DataFrame, first_id: int,
                            .otherwise(F.lit(1)).cast("long").alias("_w"))
     starts = positions(blocks, ["occid"], name="_start", stages=stages, weight="_w")
     done = starts.filter(F.col("status") == DONE).select("occid", "_start")
-    words = (recognised.join(F.broadcast(done), "occid")
+    words = (recognised.join(done, "occid")
              .filter(F.col("word_pos").isNotNull() & F.col("reason").isNull())
              .select((F.lit(first_id) + F.col("_start") + F.col("word_pos")).alias("id"),
                      "occid", "catalognumber", "filename", F.lit(2).alias("processed"),
@@ -119,7 +131,8 @@ def ingest(work_list: DataFrame, docs: DataFrame, store: WordStore,
            before_commit: Callable[[int], None] | None = None) -> DataFrame:
     """Process every pending specimen, one committed batch at a time; return the ledger.
 
-    Pending specimens are split into hash buckets of about ``batch_rows``.
+    Pending specimens are paired with their documents once and written in
+    hash buckets of about ``batch_rows``.
     Each bucket is recognised, written and committed on its own, so a job
     stopped part-way resumes with the uncommitted buckets only, and a rerun
     with nothing pending appends nothing.
@@ -136,9 +149,14 @@ def ingest(work_list: DataFrame, docs: DataFrame, store: WordStore,
     if n == 0:
         return store.ledger()
     buckets = n_batches or max(1, math.ceil(n / batch_rows))
+    bucketed = with_documents(todo, docs).withColumn(
+        "bucket", F.pmod(F.xxhash64("occid"), F.lit(buckets)).cast("int"))
+    # Few files per bucket, yet no bucket in a single task.
+    spread = bucketed.repartition("bucket", F.pmod(F.hash("occid"), F.lit(FILES_PER_BUCKET)))
+    paired = stages.write(spread, "documents", partition_by="bucket")
     for b in range(buckets):
-        part = todo.filter(F.pmod(F.xxhash64("occid"), F.lit(buckets)) == b)
-        recognised = stages.write(documents_as_recogniser(part, docs), f"recognised-{b}")
+        part = paired.filter(F.col("bucket") == b).drop("bucket")
+        recognised = stages.write(documents_as_recogniser(part), f"recognised-{b}")
         if recognised.limit(1).count() == 0:
             continue
         ledger = stages.write(outcomes(recognised), f"ledger-{b}")

@@ -30,14 +30,14 @@ def positions(df: DataFrame, order: Sequence[str], groups: Sequence[str] = (),
     be reproducible.  Each bucket is a range of the ordering, so the
     per-bucket numbering handles about ``rows / buckets`` rows per task.
     With ``weight``, a row stands for that many copies and its position is
-    the position of its first copy (a running sum of weights).
+    the position of its first copy (a running sum of weights).  Without
+    ``buckets``, Spark's shuffle settings size them by the data.
     """
     spark = df.sparkSession
-    buckets = buckets or max(spark.sparkContext.defaultParallelism, 1)
     stages = stages or StageWriter(spark, "positions")
     keys = list(groups) + list(order)
     bucketed = stages.write(
-        df.repartitionByRange(buckets, *keys).withColumn(BUCKET, F.spark_partition_id()),
+        df.repartitionByRange(*([buckets] if buckets else []), *keys).withColumn(BUCKET, F.spark_partition_id()),
         f"bucketed-{name}")
     w = F.col(weight) if weight else F.lit(1)
     counts = bucketed.groupBy(*groups, BUCKET).agg(F.sum(w).alias("_n"))
@@ -115,7 +115,3 @@ def exact_quantiles(long: DataFrame, groups: Sequence[str], value: str,
     return (per_target.groupBy(*groups).pivot("i", list(range(len(probs))))
             .agg(F.first("q"))
             .select(*groups, *[F.col(str(i)).alias(f"q{i}") for i in range(len(probs))]))
-
-
-def n_buckets(rows: int, per_bucket: int = 1_000_000) -> int:
-    return max(1, math.ceil(rows / per_bucket))

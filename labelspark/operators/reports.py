@@ -47,11 +47,9 @@ def staging_duplicates(staging: DataFrame, key: str = "id_biodiversity_work") ->
 def orphan_links(image_staging: DataFrame, staging: DataFrame,
                  key: str = "id_biodiversity_work") -> DataFrame:
     """Image-link ids with no staging record: links and distinct non-NULL URLs."""
-    known = staging.select(key).distinct()
-    return (image_staging.join(known, key, "left_anti")
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("n_links"),
-                 F.count_distinct("source_bkp").alias("n_urls")))
+    links = image_staging.groupBy(key).agg(F.count(F.lit(1)).alias("n_links"),
+                                           F.count_distinct("source_bkp").alias("n_urls"))
+    return links.join(staging.select(key), key, "left_anti")
 
 
 def catalog_number_conflicts(staging: DataFrame) -> DataFrame:
@@ -114,11 +112,10 @@ def status_backlog(staging: DataFrame, words: DataFrame) -> DataFrame:
 
 def words_without_record(words: DataFrame, staging: DataFrame) -> DataFrame:
     """Specimens with stored words but no staging record (matched as text)."""
-    known = staging.select(F.col("id_biodiversity_work").cast("string").alias("occid")).distinct()
-    return (stored_words(words).join(known, "occid", "left_anti")
-            .groupBy("occid")
-            .agg(F.count(F.lit(1)).alias("n_words"),
-                 F.count_distinct("filename").alias("n_files")))
+    stored = stored_words(words).groupBy("occid").agg(F.count(F.lit(1)).alias("n_words"),
+                                                      F.count_distinct("filename").alias("n_files"))
+    known = staging.select(F.col("id_biodiversity_work").cast("string").alias("occid"))
+    return stored.join(known, "occid", "left_anti")
 
 
 def collector_frequency(staging: DataFrame, k: int = 20) -> DataFrame:

@@ -41,14 +41,14 @@ def salted_join(large: DataFrame, small: DataFrame, key: str, how: str = "inner"
 
     ``how`` is ``inner`` or ``left`` (``large`` on the left).  ``spread_by``
     (default: all columns of ``large``) picks a row's bucket and must make it
-    deterministic, so that a recomputed task gets the same rows.  The small
-    side is hashed per partition and the large side streams through it; the
-    large side is never broadcast, whatever its estimated size.
+    deterministic, so that a recomputed task gets the same rows.  The join
+    sorts and merges, so neither side has to fit in memory.
     """
     hot = heavy_keys(large, key, rows_per_task, max_keys, max_salts)
-    if hot.limit(1).count() == 0:
-        return large.join(small.hint("shuffle_hash"), key, how)
-    hot = F.broadcast(hot)
+    rows = hot.collect()
+    if not rows:
+        return large.join(small.hint("merge"), key, how)
+    hot = F.broadcast(large.sparkSession.createDataFrame(rows, hot.schema))
     spread = [F.col(c) for c in (spread_by or large.columns)]
     big = (large.join(hot, key, "left")
            .withColumn(SALT, F.when(F.col(SALTS).isNotNull(),
@@ -60,4 +60,4 @@ def salted_join(large: DataFrame, small: DataFrame, key: str, how: str = "inner"
                                               F.sequence(F.lit(0), F.col(SALTS) - 1))
                                        .otherwise(F.array(F.lit(0)))))
            .drop(SALTS))
-    return big.join(rep.hint("shuffle_hash"), [key, SALT], how).drop(SALT)
+    return big.join(rep.hint("merge"), [key, SALT], how).drop(SALT)

@@ -22,12 +22,14 @@ class StageWriter:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def write(self, df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
+    def write(self, df: DataFrame, name: str, mode: str = "overwrite",
+              partition_by: str | None = None) -> DataFrame:
         """Write ``df`` as the stage ``name`` and return a scan of it."""
-        return materialize(df, self.path(name), mode)
+        return materialize(df, self.path(name), mode, partition_by)
 
 
-def materialize(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
+def materialize(df: DataFrame, path: str, mode: str = "error",
+                partition_by: str | None = None) -> DataFrame:
     """Write ``df`` to ``path`` as Parquet and return a DataFrame over the files."""
-    df.write.mode(mode).parquet(path)
+    df.write.mode(mode).parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -65,6 +65,18 @@ def test_predict_field_labels_agrees_on_test_rows(spark, sf0001):
     assert joined.count() == exp_pred.count()
 
 
+def test_saved_run_predicts_without_a_new_search(spark, sf0001, exp, monkeypatch):
+    run = exp.save()
+    monkeypatch.setattr(classifier, "cross_validate", None)
+    monkeypatch.setattr(classifier, "fit", None)
+    pred = ex.predict_field_labels(spark, sf0001, run)
+    scaled = exp.job.layout_input.dropna(subset=list(classifier.ALL_COLUMNS))
+    assert pred.columns == ["id", "occid", "text", "prediction"] and pred.count() == scaled.count()
+    joined = exp.predictions.join(pred.select("id", F.col("prediction").alias("again")).distinct(), "id")
+    assert joined.count() == exp.predictions.count()
+    assert joined.filter("prediction <> again").count() == 0
+
+
 def test_baseline_matches_results(spark, sf0001, exp):
     base = {r.feature_set: r for r in ex.svm_baseline(spark, sf0001).collect()}
     for r in exp.results.collect():

@@ -73,6 +73,23 @@ def test_restart_equals_uninterrupted(spark, sf0001):
     assert once == restarted
 
 
+def test_stopped_and_resumed_store_equals_an_uninterrupted_one(spark, sf0001):
+    work, docs = ingest.work_list(spark, sf0001), read_table(spark, sf0001, "hocr_docs")
+    whole, resumed = _store(spark, sf0001), _store(spark, sf0001)
+    ops.ingest(work, docs, whole, n_batches=1)
+
+    def stop(batch):
+        if batch == 1:
+            raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        ops.ingest(work, docs, resumed, n_batches=3, before_commit=stop)
+    ops.ingest(work, docs, resumed, n_batches=2)
+    assert resumed.words().select("id").distinct().count() == resumed.words().count()
+    a, b = whole.words().drop("id"), resumed.words().drop("id")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def test_uncommitted_batch_is_invisible(spark, sf0001):
     store = _store(spark, sf0001)
     work = work_list_from_staging(read_table(spark, sf0001, "occurrence_staging"),
