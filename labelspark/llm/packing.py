@@ -12,6 +12,7 @@ tokens go into windows whose lengths are powers of two.  No window needs padding
 from __future__ import annotations
 
 import functools
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -43,6 +44,10 @@ class WordTokens(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer)
         self.lower: dict[str, bytes] = {}
+        # Texts with one of the tokenizer's added tokens, such as an end mark, are left to the tokenizer itself.
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = re.compile("|".join(re.escape(t.content) for t in added) or "(?!)",
+                                re.IGNORECASE if any(t.normalized for t in added) else 0)
         # What holds for all plain words, so that most need neither normaliser nor splitter.
         self.folds_case = self._split("Word") == self._split("word") == ["word"]
         self.parts_marks = self._split("word.,") == [*self._split("word"), *self._split(".,")]
@@ -70,6 +75,8 @@ class WordTokens(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if self.added.search(text):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         for held in (self, self.lower):
             if len(held) > WORDS_HELD:
                 held.clear()
