@@ -33,7 +33,8 @@ SHORTEST, LONGEST = 4, 12
 TELLING, PURE = 16.0, 0.85
 
 CLAUSE = re.compile(r"[.!?;:\n|]+")
-WORD = re.compile(r"[^\W\d_]+")
+# English contractions stay whole; other words end at an apostrophe, as in "l'idiot".
+WORD = re.compile(r"[^\W\d_]+(?:['\u2019](?:t|re)\b)?")
 
 # Plain words of English, Spanish, French and German for each part of the grammar.
 INSULTS = ("asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumbass", "filth", "garbage", "idiot", "imbecile", "loser",
@@ -113,7 +114,7 @@ class Symbols(dict):
         if len(self) > 1_000_000:
             self.clear()
         insult = any(word[:n] in self.stems for n in range(SHORTEST, min(len(word), LONGEST) + 1))
-        self[word] = symbol = INSULT if insult else self.fixed.get(word, OTHER)
+        self[word] = symbol = INSULT if insult else self.fixed.get(word.replace("\u2019", "'"), OTHER)
         return symbol
 
 
