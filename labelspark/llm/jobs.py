@@ -13,12 +13,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelspark.llm import (line_dedup, main_text, mixing, neighbours, packing, passages, simhash, toxicity,
-                            url_filter, vector_dedup)
+from labelspark.llm import (line_dedup, main_text, mixing, neighbours, packing, passages, simhash, token_counts,
+                            toxicity, url_filter, vector_dedup)
 from labelspark.llm.frames import start
 from labelspark.sources.tables import table_path
 
 TOXIC_FROM = 0.3
+TOKEN_LIMIT = 2048
 TOKENIZER = "word_bpe_49k.json"
 # Whole domains and parts of them that are let in or kept out, whatever their URLs contain.
 SITE_RULES = (url_filter.site_rule("net", "/", "block"), url_filter.site_rule("example.net", "/en/", "allow"),
@@ -108,3 +109,10 @@ def judged_urls(spark: SparkSession, root: str) -> DataFrame:
                               SITE_RULES + url_filter.GENERAL_RULES, start(spark, "url-filter"))
     site = F.when(F.col("rule").isin([r.name for r in SITE_RULES]), F.col("rule"))
     return judged.select("page_id", "host", "path", site.alias("rule"), "verdict", F.col("rule").alias("matched"))
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a training window."""
+    start(spark, "token-counts")
+    counted = token_counts.count_tokens(_table(spark, root, "documents").select("doc_id", "text"), tokenizer_path())
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
