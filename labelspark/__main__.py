@@ -11,7 +11,7 @@ import importlib
 import inspect
 
 JOB_MODULES = ("weak_labels", "reports", "training", "collectors", "files", "ingest",
-               "experiment", "streams")
+               "experiment", "streams", "sheets", "records")
 
 
 def jobs() -> dict:

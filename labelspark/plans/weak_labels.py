@@ -35,15 +35,17 @@ class WeakLabelJob:
     """One run of the weak-labelling job; each stage is computed and written once."""
 
     def __init__(self, spark: SparkSession, root: str, stages: StageWriter | None = None,
-                 rows_per_task: int = 1_000_000, max_salts: int = 4096):
+                 rows_per_task: int = 1_000_000, max_salts: int = 4096, words: DataFrame | None = None):
         self.spark = spark
+        self._words = words
         self.root = root
         self.stages = stages or StageWriter(spark, "weak-labels")
         self.join_opts = {"rows_per_task": rows_per_task, "max_salts": max_salts}
 
     @cached_property
     def words(self) -> DataFrame:
-        return read_table(self.spark, self.root, "hocr_results")
+        """The word store: the table under the root, unless the job was given another."""
+        return self._words if self._words is not None else read_table(self.spark, self.root, "hocr_results")
 
     @cached_property
     def work_list(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Scans of folders of image files and hOCR files.
+"""Scans of folders of image files and hOCR files, with all folders inside them.
 
 Both scans skip empty files and names starting with ``_`` or ``.`` (Spark's
 file listing does), so find missing outputs by anti-joining the expected
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 def read_images(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
     """Image files as rows: ``(path, filename, modified, length, content)``."""
-    reader = spark.read.format("binaryFile")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     df = reader.load(folder)
@@ -23,7 +23,8 @@ def read_images(spark: SparkSession, folder: str, pattern: str | None = None) ->
 
 def read_hocr(spark: SparkSession, folder: str, pattern: str = "*.hocr") -> DataFrame:
     """hOCR files, one document per row: ``(path, stem, modified, hocr)``."""
-    df = (spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
+    df = (spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
+          .text(folder, wholetext=True)
           .select(F.col("_metadata.file_path").alias("path"),
                   F.col("_metadata.file_modification_time").alias("modified"),
                   F.col("value").alias("hocr")))

@@ -30,6 +30,12 @@ COMMIT = T.StructType([
 ])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whichever file system the path names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 class WordStore:
     """Word rows = ``base`` ∪ committed batches under ``folder``."""
 
@@ -44,7 +50,7 @@ class WordStore:
     def commits(self) -> list:
         """Commit records, in batch order (one small row per committed batch)."""
         path = self._path("_commits")
-        if not self._exists(path):
+        if not path_exists(self.spark, path):
             return []
         rows = (self.spark.read.schema(COMMIT).option("recursiveFileLookup", "true")
                 .json(path).collect())
@@ -54,12 +60,6 @@ class WordStore:
         folder = self._path("batches", f"b-{batch:06d}")
         return f"{folder}/{part}" if part else folder
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
-
     def words(self) -> DataFrame:
         """All visible rows: the base table and every committed batch."""
         base = self.spark.read.schema(HOCR_RESULTS).parquet(self.base)
