@@ -11,7 +11,6 @@ tokens go into windows whose lengths are powers of two.  No window needs padding
 
 from __future__ import annotations
 
-import functools
 import re
 from array import array
 from collections.abc import Iterator
@@ -22,6 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelspark.llm.worker import remembered
+
 # Distinct words whose tokens a task remembers, open windows that it holds, and pieces it hands on at once.
 WORDS_HELD = 600_000
 MOST_OPEN = 4096
@@ -84,12 +85,6 @@ class WordTokens(dict):
         return b"".join([self[word] for word in words])
 
 
-@functools.cache
-def word_tokens(tokenizer: str) -> WordTokens:
-    """The worker's own ``WordTokens``, kept from one task to the next."""
-    return WordTokens(tokenizer)
-
-
 class SumOfSquares:
     """Open windows of ``window`` tokens by fill level; full ones are handed out as lists of pieces."""
 
@@ -176,7 +171,7 @@ def pack(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "t
     power of two.  Each partition packs its own documents.
     """
     def packed(batches):
-        encoder = word_tokens(tokenizer)
+        encoder = remembered(("packing", tokenizer), lambda: WordTokens(tokenizer))
 
         def rows():
             for batch in batches:

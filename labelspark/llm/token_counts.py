@@ -8,7 +8,6 @@ met before are encoded in batches of about equal bytes, of which only the length
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelspark.llm.frames import fresh
+from labelspark.llm.worker import remembered
 
 # Bytes of text cut at once, bytes of new pieces encoded at once, and characters of all pieces remembered.
 SLICE_BYTES = 4 << 20
@@ -81,12 +81,6 @@ class TokenCounter:
         return [sum(map(known.__getitem__, pieces)) for pieces in cut]
 
 
-@functools.cache
-def token_counter(tokenizer: str) -> TokenCounter:
-    """The worker's own ``TokenCounter``, kept from one task to the next."""
-    return TokenCounter(tokenizer)
-
-
 def _slices(texts: pa.Array, most: int) -> Iterator[pa.Array]:
     """``texts`` in runs of about ``most`` bytes."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
@@ -107,7 +101,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFra
     """
     @F.arrow_udf("long")
     def tokens(texts: pa.Array) -> pa.Array:
-        counter = token_counter(tokenizer)
+        counter = remembered(("tokens", tokenizer), lambda: TokenCounter(tokenizer))
         return pa.array([n for part in _slices(texts, SLICE_BYTES) for n in counter.count(part.to_pylist())], pa.int64())
 
     n_bytes, n_tokens = fresh(docs, "n_bytes", "n_tokens")

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelspark.llm.frames import fresh
+from labelspark.llm.worker import remembered
 from labelspark.sources.stages import StageWriter
 
 # Labelled documents that the grammar is fitted on, at most, word beginnings that it weighs, and insult stems it may learn.
@@ -101,6 +102,10 @@ def _kind(state: tuple[int, ...]) -> int | None:
 KIND_OF = [_kind(s) for s in STATES]
 
 
+# Distinct words after which a worker starts to look them up anew.
+WORDS_HELD = 400_000
+
+
 class Symbols(dict):
     """The grammar's symbol for each lower-case word, worked out once per word."""
 
@@ -111,7 +116,7 @@ class Symbols(dict):
                                             (THREATS, THREAT)) for w in words}
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > WORDS_HELD:
             self.clear()
         insult = any(word[:n] in self.stems for n in range(SHORTEST, min(len(word), LONGEST) + 1))
         self[word] = symbol = INSULT if insult else self.fixed.get(word.replace("\u2019", "'"), OTHER)
@@ -258,10 +263,9 @@ def learn(docs: DataFrame, labels: DataFrame, stages: StageWriter, usable: Colum
 
 def with_clauses(docs: DataFrame, text: str, name: str, stems) -> DataFrame:
     """``docs`` with the clause counts of ``text`` added as ``name``, in the order of ``KINDS``."""
-    symbols = Symbols(stems)
-
     @F.pandas_udf("array<long>")
     def clauses(texts: pd.Series) -> pd.Series:
+        symbols = remembered(("toxicity", tuple(stems)), lambda: Symbols(stems))
         return pd.Series([clause_counts(t, symbols) for t in texts], dtype=object)
 
     return docs.withColumn(name, clauses(F.col(text)))
