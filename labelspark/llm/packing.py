@@ -16,16 +16,17 @@ from array import array
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelspark.llm.worker import remembered
 
-# Distinct words whose tokens a task remembers, open windows that it holds, and pieces it hands on at once.
+# Distinct words whose tokens a task remembers, open windows that it holds, texts it takes up and pieces it hands on at once.
 WORDS_HELD = 600_000
 MOST_OPEN = 4096
+TEXTS_AT_ONCE = 200
 PIECES_AT_ONCE = 2000
 # ASCII marks that end words.
 MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -44,7 +45,6 @@ class WordTokens(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer)
-        self.lower: dict[str, bytes] = {}
         # Texts with one of the tokenizer's added tokens, such as an end mark, are left to the tokenizer itself.
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.added = re.compile("|".join(re.escape(t.content) for t in added) or "(?!)",
@@ -65,11 +65,10 @@ class WordTokens(dict):
         # The lower case of a capital sigma depends on its place in the word.
         if self.folds_case and core.isalpha() and "\u03a3" not in core:
             lower = core.lower()
-            ids = self.lower.get(lower)
-            if ids is None:
-                ids = self.lower[lower] = self._ids([lower] if lower.isascii() else self._split(lower))
-            if len(core) < len(word):
-                ids += self[word[len(core):]]
+            if lower == word:
+                ids = self._ids([word] if word.isascii() else self._split(word))
+            else:
+                ids = self[lower] + self[word[len(core):]] if len(core) < len(word) else self[lower]
         else:
             ids = self._ids(self._split(word))
         self[word] = ids
@@ -78,9 +77,8 @@ class WordTokens(dict):
     def encode(self, text: str) -> bytes:
         if self.added.search(text):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        for held in (self, self.lower):
-            if len(held) > WORDS_HELD:
-                held.clear()
+        if len(self) > WORDS_HELD:
+            self.clear()
         words = text.replace("\n", " ").replace("\t", " ").split(" ")
         return b"".join([self[word] for word in words])
 
@@ -172,11 +170,17 @@ def pack(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "t
     """
     def packed(batches):
         encoder = remembered(("packing", tokenizer), lambda: WordTokens(tokenizer))
+        types = [pa.null(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
 
         def rows():
             for batch in batches:
-                for one, content in zip(batch["doc_id"].tolist(), batch["text"].tolist()):
-                    yield one, content
+                types[0] = batch.schema.field(0).type
+                for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                    ids, texts = batch.slice(first, TEXTS_AT_ONCE).columns
+                    yield from zip(ids.to_pylist(), texts.to_pylist())
+
+        def handed_on():
+            return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*held), types)], names)
 
         sequence, held = TaskContext.get().partitionId() << 33, []
         for pieces in _windows(rows(), encoder.encode, np.array([end_token], "<u4").tobytes(), window):
@@ -186,12 +190,12 @@ def pack(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "t
                 at += len(tokens) // 4
             sequence += 1
             if len(held) >= PIECES_AT_ONCE:
-                yield pd.DataFrame(held, columns=names)
+                yield handed_on()
                 held = []
         if held:
-            yield pd.DataFrame(held, columns=names)
+            yield handed_on()
 
-    kind = dict(docs.dtypes)[doc_id]
+    id_type = dict(docs.dtypes)[doc_id]
     names = ["doc_id", "start", "length", "tokens", "doc_tokens", "sequence_id", "offset"]
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(
-        packed, f"doc_id {kind}, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long")
+    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
+        packed, f"doc_id {id_type}, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long")
