@@ -79,7 +79,8 @@ def with_fingerprint(docs: DataFrame, text: str, name: str, shingle_words: int)
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series(fingerprints(texts.tolist(), shingle_words))
 
-    return docs.withColumn(name, simhash(F.col(text)))
+    # Filters on the fingerprint would otherwise have it computed a second time.
+    return docs.withColumn(name, simhash.asNondeterministic()(F.col(text)))
 
 
 class Groups:
