@@ -1,7 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from labelspark.operators.reports import dedupe_words
 from labelspark.plans import reports as rp
+from labelspark.sources.tables import read_table
 from tests.oracle import assert_same, duck
 
 QUERIES = [
@@ -29,6 +31,19 @@ def test_matches_reference_sql(spark, request, which, name, query, sql):
     assert_same(query(spark, root), duck(root), sql)
 
 
+def test_dedupe_words_adds_tasks_with_the_rows(spark, odd):
+    words = read_table(spark, odd, "hocr_results")
+    kept = dedupe_words(words, rows_per_task=20)
+    assert kept.rdd.getNumPartitions() >= words.count() / 20
+    assert_same(kept.select("id", "occid", "filename", "word_id", "text"), duck(odd), rp.DEDUPE_WORD_ROWS_SQL)
+
+
+def test_dedupe_words_takes_both_zeros_as_equal(spark):
+    rows = [(i, 2, f"sheet{i % 50}", 0.0 if i < 50 else -0.0) for i in range(100)]
+    words = spark.createDataFrame(rows, "id long, processed int, filename string, word_x0 double")
+    assert sorted(r.id for r in dedupe_words(words, ["filename", "word_x0"], rows_per_task=5).collect()) == list(range(50))
+
+
 def test_register_images(spark, odd):
     con = duck(odd)
     images = rp.register_images(spark, odd)
