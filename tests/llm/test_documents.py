@@ -191,6 +191,20 @@ def test_passage_whose_pieces_stand_in_earlier_documents(spark):
     assert any(a == 0 and b == 80 for a, b in found[last, last - 1])
 
 
+def test_changed_passage_whose_pieces_stand_in_earlier_documents(spark):
+    rng = random.Random(10)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    texts, pairs = [], []
+    for _ in range(20):
+        passage = words(60)
+        changed = [w if i % 15 < 14 else "new" + w for i, w in enumerate(passage)]
+        texts += [[*words(40), *passage[i:i + 14], *words(40)] for i in range(0, 47, 2)]
+        texts += [[*words(40), *passage, *words(40)], [*words(40), *changed, *words(40)]]
+        pairs.append((len(texts) - 1, len(texts) - 2))
+    found = passages_of(spark, texts)
+    assert [pair for pair in pairs if pair not in found] == []
+
+
 def test_passages_with_many_changes(spark):
     rng = random.Random(9)
     words = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
